@@ -6,6 +6,7 @@ checkpoint lives below the shared folder the cluster names in ``spark.checkpoint
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,12 +43,17 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session.
 
-    Raises when neither ``spark.checkpoint.dir`` nor a context checkpoint folder is set:
-    a job that stages data must not fall back to a folder only one machine can see.
+    When neither ``spark.checkpoint.dir`` nor a context checkpoint folder is set, a
+    local-mode session (one machine, so any folder is shared) gets a fresh folder under
+    the system temp folder; any other session raises, because a job that stages data
+    must not fall back to a folder only one machine can see.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
