@@ -12,6 +12,7 @@ from arrivals_engine.functions.columns import US_STATE_CODES
 from arrivals_engine.operators import cities as city_ops
 from arrivals_engine.operators import records
 from arrivals_engine.operators import state_reports
+from arrivals_engine.plans import incremental, warehouse_jobs
 from arrivals_engine.schemas import ARRIVALS_SCHEMA, D_CITY_DEMOGRAPHIC
 from arrivals_engine.session import new_work_folder
 from arrivals_engine.sinks.warehouse import write_partitioned, write_table
@@ -133,3 +134,39 @@ def arrival_state_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "state-quarantine")
     quarantined = quarantine_arrivals(spark, read_arrivals(spark, tables_dir), folder)
     return quarantined.select("cicid", "src_file", "i94addr", "reason")
+
+
+def arrival_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the deliveries one at a time, in delivery order, into a current-records
+    table keyed by record id; returns the final stored table."""
+    folder = new_work_folder(spark, "current-records")
+    return incremental.upsert_deliveries(spark, read_arrivals(spark, tables_dir), folder)
+
+
+MONTHLY_REFRESH_SQL = """
+SELECT state, arrival_month, "count", f_count, f_count::DOUBLE / "count" AS female_distribution, age
+FROM (SELECT i94addr AS state, i94mon AS arrival_month, count(*) AS "count",
+             count(*) FILTER (WHERE gender = 'F') AS f_count, avg(biryear) AS age
+      FROM arrivals WHERE i94addr IS NOT NULL AND i94mon = 7 GROUP BY 1, 2)
+WHERE f_count > 0
+"""
+
+
+def monthly_refresh(spark: SparkSession, tables_dir: str, month: int = 7) -> DataFrame:
+    """Build the arrival tables, then rebuild one arrival month in place; returns that
+    month's summary rows as stored."""
+    warehouse = new_work_folder(spark, "monthly-refresh")
+    raw = read_arrivals(spark, tables_dir)
+    warehouse_jobs.build_arrival_dimensions(spark, raw, warehouse)
+    return incremental.refresh_month(spark, raw, warehouse, month)
+
+
+def monthly_backfill_loop(spark: SparkSession, tables_dir: str, pause_after: int = 6) -> DataFrame:
+    """Backfill the arrival tables delivery month by delivery month: pause after
+    ``pause_after`` months, then resume from the log to the last month; returns the
+    summary as stored."""
+    folder = new_work_folder(spark, "backfill")
+    raw = read_arrivals(spark, tables_dir)
+    warehouse, work = f"{folder}/warehouse", f"{folder}/progress"
+    incremental.backfill_by_month(spark, raw, warehouse, work, max_months=pause_after)
+    return incremental.backfill_by_month(spark, raw, warehouse, work)
