@@ -153,3 +153,49 @@ def year_over_year_arrivals(raw: DataFrame, first: int = 2015, second: int = 201
     )
     a, b = col(f"arrivals_{first}"), col(f"arrivals_{second}")
     return counts.withColumn("change", F.when(a != 0, ratio(b - a, a)))
+
+
+# Visa classes as coded in the arrival records.
+VISA_CLASSES = ((1.0, "business"), (2.0, "pleasure"), (3.0, "student"))
+
+
+def visa_mix_per_state_month(raw: DataFrame) -> DataFrame:
+    """Arrivals per state and month split by visa class (business, pleasure, student),
+    with each class's share of the group; other or missing classes count in the total
+    only. One grouped pass with conditional counts, no pivot."""
+    visa = F.col("i94visa")
+    grouped = (
+        _with_state(raw)
+        .groupBy(F.col("i94addr").alias("state"), F.col("i94mon").alias("arrival_month"))
+        .agg(
+            F.count(F.lit(1)).alias("arrivals"),
+            *[F.count_if(visa == F.lit(code)).alias(name) for code, name in VISA_CLASSES],
+        )
+    )
+    return grouped.select(
+        "state",
+        "arrival_month",
+        "arrivals",
+        *[F.col(name) for _, name in VISA_CLASSES],
+        *[ratio(col(name), col("arrivals")).alias(f"{name}_share") for _, name in VISA_CLASSES],
+    )
+
+
+def port_state_flows(raw: DataFrame) -> DataFrame:
+    """Arrivals per port of entry and destination state, with the flow's share of the
+    port's arrivals and of the state's arrivals. Both totals are summed over the
+    aggregated flows (ports x states), never over raw rows."""
+    flows = (
+        _with_state(raw)
+        .groupBy("i94port", F.col("i94addr").alias("state"))
+        .agg(F.count(F.lit(1)).alias("arrivals"))
+    )
+    port_total = F.sum("arrivals").over(Window.partitionBy("i94port"))
+    state_total = F.sum("arrivals").over(Window.partitionBy("state"))
+    return flows.select(
+        "i94port",
+        "state",
+        "arrivals",
+        ratio(col("arrivals"), port_total).alias("share_of_port"),
+        ratio(col("arrivals"), state_total).alias("share_of_state"),
+    )

@@ -125,6 +125,25 @@ FROM (SELECT i94addr AS state, i94mon AS arrival_month,
       FROM arrivals WHERE i94addr IS NOT NULL AND i94yr IN (2015, 2016) GROUP BY 1, 2)
 """
 
+VISA_MIX_PER_STATE_MONTH_SQL = """
+SELECT state, arrival_month, arrivals, business, pleasure, student,
+       business::DOUBLE / arrivals AS business_share, pleasure::DOUBLE / arrivals AS pleasure_share,
+       student::DOUBLE / arrivals AS student_share
+FROM (SELECT i94addr AS state, i94mon AS arrival_month, count(*) AS arrivals,
+             count(*) FILTER (WHERE i94visa = 1) AS business,
+             count(*) FILTER (WHERE i94visa = 2) AS pleasure,
+             count(*) FILTER (WHERE i94visa = 3) AS student
+      FROM arrivals WHERE i94addr IS NOT NULL GROUP BY 1, 2)
+"""
+
+PORT_STATE_FLOWS_SQL = """
+SELECT i94port, state, arrivals,
+       arrivals::DOUBLE / sum(arrivals) OVER (PARTITION BY i94port) AS share_of_port,
+       arrivals::DOUBLE / sum(arrivals) OVER (PARTITION BY state) AS share_of_state
+FROM (SELECT i94port, i94addr AS state, count(*) AS arrivals FROM arrivals
+      WHERE i94addr IS NOT NULL GROUP BY 1, 2)
+"""
+
 
 def cleaned_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned arrivals table: eight columns under warehouse names, rows with a state."""
@@ -205,3 +224,11 @@ def stay_length_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def year_over_year_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.year_over_year_arrivals(read_arrivals(spark, tables_dir))
+
+
+def visa_mix_per_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.visa_mix_per_state_month(read_arrivals(spark, tables_dir))
+
+
+def port_state_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.port_state_flows(read_arrivals(spark, tables_dir))

@@ -26,6 +26,8 @@ CASES = [
     (r.arrivals_per_port, r.ARRIVALS_PER_PORT_SQL),
     (r.stay_length_by_state, r.STAY_LENGTH_BY_STATE_SQL),
     (r.year_over_year_arrivals, r.YEAR_OVER_YEAR_ARRIVALS_SQL),
+    (r.visa_mix_per_state_month, r.VISA_MIX_PER_STATE_MONTH_SQL),
+    (r.port_state_flows, r.PORT_STATE_FLOWS_SQL),
 ]
 
 
