@@ -61,6 +61,7 @@ def test_partition_values_keep_declared_types(spark):
 
 
 def test_discovery_rules(spark):
+    # Made-up file tree: matching files at several depths plus decoys and hidden files.
     root = fresh()
     files = {
         "a.sas7bdat": b"x",
@@ -81,6 +82,7 @@ def test_discovery_rules(spark):
 
 
 def test_json_lines_and_array_in_one_read(spark):
+    # Made-up city records, half as JSON Lines and half as a one-line array.
     folder = fresh()
     record = '{{"recordid": "{i}", "fields": {{"city": "Città {i}", "state": "S", "state_code": "SC", "race": "R", "male_population": {i}}}}}'
     with open(os.path.join(folder, "lines.json"), "w", encoding="utf-8") as out:
@@ -94,6 +96,7 @@ def test_json_lines_and_array_in_one_read(spark):
 
 
 def test_csv_read_by_header_name(spark):
+    # Made-up temperature rows with a reordered header, a quoted comma and empty fields.
     path = os.path.join(fresh(), "t.csv")
     with open(path, "w", encoding="utf-8") as out:
         out.write("Country,AverageTemperature,State,dt,AverageTemperatureUncertainty\n")
@@ -108,6 +111,7 @@ def test_csv_read_by_header_name(spark):
 
 
 def test_zip_members_matching_pattern(spark):
+    # Made-up archive: two delivery members and one member that must be skipped.
     folder = fresh()
     header = ",".join(f.name for f in ARRIVALS_SCHEMA.fields)
     row = ",".join("1" if f.dataType.typeName() in ("long", "double") else "x" for f in ARRIVALS_SCHEMA.fields)
