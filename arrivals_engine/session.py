@@ -6,8 +6,12 @@ checkpoint lives below the shared folder the cluster names in ``spark.checkpoint
 
 from __future__ import annotations
 
+import io
+import os
 import tempfile
 import uuid
+import zipfile
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +68,42 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package: ModuleType | None = None) -> None:
+    """Make a Python package importable in executor tasks, once per application.
+
+    Readers that run Python inside tasks (SAS decoding, zip members, file header
+    checks) need this package on the executors. It is zipped into the shared folder and
+    added with ``addPyFile``, so it works wherever the driver was started from; a
+    package that is already installed on every node is simply shipped again.
+    """
+    if package is None:
+        import arrivals_engine as package
+    context = spark.sparkContext
+    key = (context.applicationId, package.__name__)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    parent = os.path.dirname(root)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", compression=zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(root):
+            if "__pycache__" in folder:
+                continue
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    archive.write(path, os.path.relpath(path, parent))
+    target = f"{new_work_folder(spark, 'python-package')}/{package.__name__}.zip"
+    from arrivals_engine.sources.filesystem import resolve
+
+    filesystem, inner = resolve(target)
+    filesystem.create_dir(os.path.dirname(inner), recursive=True)
+    with filesystem.open_output_stream(inner) as out:
+        out.write(buffer.getvalue())
+    context.addPyFile(target)
+    _SHIPPED.add(key)

@@ -18,6 +18,7 @@ import pyarrow.csv as pacsv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from arrivals_engine.session import ship_package
 from arrivals_engine.sources.filesystem import resolve
 
 _ARROW_TYPES = {
@@ -48,6 +49,7 @@ def _members(batches: Iterator[pd.DataFrame], pattern: str) -> Iterator[pd.DataF
 
 def list_members(spark: SparkSession, archives: list[str], pattern: str) -> list[tuple[str, str, int]]:
     """``(archive, member, size)`` of every member matching ``pattern``."""
+    ship_package(spark)
     frame = spark.createDataFrame([(a,) for a in archives], "archive string").repartition(
         max(1, len(archives))
     )
