@@ -99,6 +99,12 @@ def test_month_refresh_touches_only_its_month(spark, tiny_dir):
     full = arrival_reports.ARRIVAL_SUMMARY_SQL
     expected = duckdb_result(tiny_dir, f"SELECT * FROM ({full}) WHERE arrival_month = 7 AND state <> 'NY'")
     assert_same_rows(summary, expected)
+    july = stored.where("arrival_month = 7.0").toPandas()
+    again = incremental.refresh_month(spark, gone, warehouse, 7).toPandas()
+    assert_same_rows(again, summary)
+    assert_same_rows(
+        warehouse_jobs.read_table(spark, warehouse, D_IMMIGRATION).where("arrival_month = 7.0").toPandas(), july
+    )
 
 
 def test_backfill_pause_and_resume_equals_full_build(spark, tiny_dir):
