@@ -191,44 +191,55 @@ def arrival_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gender_shares_per_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Female, male and other-or-unknown shares per state and month, every group kept."""
     return analytics.gender_shares_per_state_month(read_arrivals(spark, tables_dir))
 
 
 def arrivals_per_state_year_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals and female arrivals per state, year and month, without merging years."""
     return analytics.arrivals_per_state_year_month(read_arrivals(spark, tables_dir))
 
 
 def age_band_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals per state and ten-year age band, with the band's share of the state."""
     return analytics.age_band_distribution(read_arrivals(spark, tables_dir))
 
 
 def top_states_by_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten state codes with the most arrivals, ranked 1 to 10."""
     return analytics.top_states_by_arrivals(read_arrivals(spark, tables_dir))
 
 
 def peak_month_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state's busiest arrival month or months."""
     return analytics.peak_month_per_state(read_arrivals(spark, tables_dir))
 
 
 def decoded_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned arrivals with dates decoded, age in years and stay length in days."""
     return analytics.decoded_arrivals(read_arrivals(spark, tables_dir))
 
 
 def arrivals_per_port(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals per port of entry and the port's share of all arrivals."""
     return analytics.arrivals_per_port(read_arrivals(spark, tables_dir))
 
 
 def stay_length_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state: stays with a usable departure, mean and longest stay in days."""
     return analytics.stay_length_by_state(read_arrivals(spark, tables_dir))
 
 
 def year_over_year_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and calendar month: arrivals in 2015 and 2016 and the relative change."""
     return analytics.year_over_year_arrivals(read_arrivals(spark, tables_dir))
 
 
 def visa_mix_per_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals per state and month by visa class, with each class's share."""
     return analytics.visa_mix_per_state_month(read_arrivals(spark, tables_dir))
 
 
 def port_state_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals per port and destination state with the flow's share of each."""
     return analytics.port_state_flows(read_arrivals(spark, tables_dir))

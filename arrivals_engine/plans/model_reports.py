@@ -31,6 +31,7 @@ def gender_imputation(spark: SparkSession, tables_dir: str, seed: int = 42) -> D
 
 
 def state_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival states grouped by monthly arrival profile and climate (k-means)."""
     return modeling.cluster_states(
         read_arrivals(spark, tables_dir),
         read_city_demographics(spark, tables_dir),
@@ -39,4 +40,5 @@ def state_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arrivals_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's arrivals per state from the monthly history."""
     return modeling.forecast_next_month(read_arrivals(spark, tables_dir))
