@@ -62,17 +62,27 @@ def exists(path: str) -> bool:
 
 
 def has_data_files(path: str) -> bool:
-    """True when a table folder holds at least one non-empty, non-hidden data file."""
+    """True when a table folder holds at least one non-empty, non-hidden data file.
+
+    Walks the folder depth first and stops at the first data file, so on a large table
+    it lists a few folders instead of every file.
+    """
     filesystem, base = resolve(path)
-    info = filesystem.get_file_info(base)
-    if info.type != pafs.FileType.Directory:
+    if filesystem.get_file_info(base).type != pafs.FileType.Directory:
         return False
-    for entry in filesystem.get_file_info(pafs.FileSelector(base, recursive=True)):
-        if entry.type != pafs.FileType.File or not entry.size:
-            continue
-        relative = posixpath.relpath(entry.path, base)
-        if not any(part.startswith((".", "_")) for part in relative.split("/")):
-            return True
+    pending = [base]
+    while pending:
+        folder = pending.pop()
+        subfolders = []
+        for entry in filesystem.get_file_info(pafs.FileSelector(folder)):
+            name = posixpath.basename(entry.path)
+            if name.startswith((".", "_")):
+                continue
+            if entry.type == pafs.FileType.File and entry.size:
+                return True
+            if entry.type == pafs.FileType.Directory:
+                subfolders.append(entry.path)
+        pending.extend(sorted(subfolders, reverse=True))
     return False
 
 
