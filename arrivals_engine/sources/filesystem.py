@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import fnmatch
 import posixpath
+import uuid
 
 from pyarrow import fs as pafs
 
@@ -99,10 +100,15 @@ def child_folders(path: str) -> list[str]:
 
 
 def write_text(path: str, text: str) -> None:
+    """Write a small text file in one step: a hidden temporary file renamed over the
+    target, so a reader sees the old or the new content, never a partial one."""
     filesystem, inner = resolve(path)
-    filesystem.create_dir(posixpath.dirname(inner), recursive=True)
-    with filesystem.open_output_stream(inner) as out:
+    folder = posixpath.dirname(inner)
+    filesystem.create_dir(folder, recursive=True)
+    temporary = posixpath.join(folder, f".{posixpath.basename(inner)}.{uuid.uuid4().hex}.tmp")
+    with filesystem.open_output_stream(temporary) as out:
         out.write(text.encode("utf-8"))
+    filesystem.move(temporary, inner)
 
 
 def read_text(path: str) -> str | None:
