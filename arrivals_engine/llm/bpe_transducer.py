@@ -19,18 +19,15 @@ emptied when full; this affects speed only.
 from __future__ import annotations
 
 import gc
-import json
-import re
 import struct
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import lru_cache
 from itertools import starmap
 
 import numpy as np
-from tokenizers import Tokenizer
 
-#: Classes of characters as the piece rule sees them.
-END, LETTER, NUMBER, SYMBOL, SPACE = 0, 1, 2, 3, 4
+from arrivals_engine.llm.bpe_pieces import PieceRule
+
 NEVER = 1 << 30
 CHUNK_BYTES = 512
 TABLE_BITS = 22
@@ -51,21 +48,8 @@ class BpeTransducer:
     """Counts the tokens of texts for one byte-level BPE tokenizer file."""
 
     def __init__(self, tokenizer_file: str) -> None:
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        spec = json.loads(self.tokenizer.to_str())
-        split, model = spec["pre_tokenizer"] or {}, spec["model"]
-        if (
-            split.get("type") != "ByteLevel"
-            or not split.get("use_regex", True)
-            or split["add_prefix_space"]
-            or spec["normalizer"]
-            or model["type"] != "BPE"
-            or model.get("ignore_merges")
-        ):
-            raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
-        special = [t["content"] for t in spec["added_tokens"]]
-        self._special = re.compile("|".join(map(re.escape, special))) if special else None
-
+        self.rule = PieceRule(tokenizer_file)
+        model, special = self.rule.spec["model"], self.rule.special
         to_byte = _byte_of_symbol()
         self._ids = {
             bytes(to_byte[c] for c in token): i
@@ -82,12 +66,8 @@ class BpeTransducer:
             self._made_from[self._ids[text_of[a] + text_of[b]]] = (a, b, rank)
         self._beginnings = {t[:k] for t in self._ids for k in range(1, len(t))}
         self._edge = lru_cache(maxsize=None)(self._edge_tokens)
-        self._class_of = np.full(0x110000, 255, np.uint8)
-        self._class_of[0] = SYMBOL
         self._reset()
 
-    # -- the transducer ---------------------------------------------------------------
-
     def _reset(self) -> None:
         self._states: dict[bytes, int] = {}
         self._packed: list[bytes] = []
@@ -195,52 +175,6 @@ class BpeTransducer:
             states[:n] = (entries & 0xFFFFFC00) >> 2
         return (passed & 1023).astype(np.int16) - 512
 
-    # -- the pieces -------------------------------------------------------------------
-
-    def _classes(self, points: np.ndarray) -> np.ndarray:
-        """Classes of code points; unknown ones are tried out on the tokenizer itself."""
-        classes = self._class_of[points]
-        if (classes == 255).any():
-            cut = self.tokenizer.pre_tokenizer.pre_tokenize_str
-            for point in np.unique(points[classes == 255]).tolist():
-                joins = [k for k, probe in ((LETTER, "a"), (NUMBER, "1"), (SYMBOL, "!"))
-                         if len(cut(probe + chr(point))) == 1]
-                self._class_of[point] = joins[0] if joins else SPACE
-            classes = self._class_of[points]
-        return classes
-
-    def _cuts(self, points: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Where pieces begin, by character; ends: places of the marks between texts.
-
-        A piece is a run of one class with one blank before it. Of white space before a
-        word the last character stands apart. English contractions are pieces.
-        """
-        kind = self._classes(points)
-        kind[ends] = END
-        before = np.concatenate(([END], kind[:-1])).astype(np.uint8)
-        after = np.concatenate((kind[1:], [END])).astype(np.uint8)
-        blank_before = np.concatenate(([False], points[:-1] == 32))
-        in_word = (kind != SPACE) & (kind != END)
-        cuts = np.where(
-            in_word,
-            (kind != before) & ~blank_before,
-            (before != SPACE) | (kind == END) | ((after != SPACE) & (after != END)),
-        )
-        marks = np.flatnonzero((points == 39) & cuts)
-        if marks.size:
-            padded = np.concatenate((points, [0, 0, 0]))
-            first, second = padded[marks + 1], padded[marks + 2]
-            short = np.isin(first, [ord(c) for c in "stmd"])
-            long = np.zeros(len(marks), bool)
-            for a, b in ("re", "ve", "ll"):
-                long |= (first == ord(a)) & (second == ord(b))
-            cuts[marks[short | long] + 1] = False
-            cuts[marks[short] + 2] = True
-            cuts[marks[long] + 3] = True
-        return cuts
-
-    # -- the interface ----------------------------------------------------------------
-
     def count(self, texts: Sequence[str | None]) -> np.ndarray:
         """Tokens of each text, as the tokenizer gives them without added tokens.
 
@@ -248,9 +182,9 @@ class BpeTransducer:
         """
         parts, owner, extra = [], [], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
-            own = self._special.split(text) if text and self._special else [text]
-            extra[i] = len(own) - 1
-            for part in own:
+            own = self.rule.split_special(text)
+            extra[i] = len(own) // 2  # every other part is a special token
+            for part in own[::2]:
                 if part:
                     parts.append(part)
                     owner.append(i)
@@ -258,18 +192,16 @@ class BpeTransducer:
             np.add.at(extra, owner, self._count_parts(parts))
         return extra
 
-    def _count_parts(self, parts: Iterable[str]) -> np.ndarray:
+    def _count_parts(self, parts: Sequence[str]) -> np.ndarray:
         collecting = gc.isenabled()
         gc.disable()  # the many small tuples of new states hold no cycles
         try:
-            joined = "\0".join(parts) + "\0"
+            joined, marks, begins = self.rule.join(parts)
             data = np.frombuffer(joined.encode(), np.uint8)
-            points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-            ends = np.cumsum([len(p) + 1 for p in parts]) - 1
             cuts = np.zeros(len(data), bool)
             heads = np.flatnonzero((data & 0xC0) != 0x80)
-            cuts[heads] = self._cuts(points, ends)
-            total = np.cumsum(self._changes(data, cuts), dtype=np.int64)[heads[ends]]
+            cuts[heads] = begins
+            total = np.cumsum(self._changes(data, cuts), dtype=np.int64)[heads[marks]]
             return np.diff(total, prepend=0) - 1  # each mark between texts is one token
         finally:
             if collecting:

@@ -17,24 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivals_engine.llm.tables import read_table
+from arrivals_engine.llm.text_batches import plain_words
 from arrivals_engine.session import ship_package
 
 WINDOW_WORDS = 10
 #: UTF-8 bytes of benchmark text sent to the executors at once. A larger benchmark is cut
 #: into slices of items of about this size, each of which all documents are held against.
 SLICE_BYTES = 32_000_000
-#: Lower-cases A-Z and blanks every ASCII character but letters and digits.
-_TO_WORDS = bytes(
-    c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)
-)
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return text.encode().translate(_TO_WORDS).split() if isinstance(text, str) else []
-
-
 class BenchmarkWindows:
     """The windows of a set of benchmark items, ready for look-up."""
 
@@ -43,7 +36,7 @@ class BenchmarkWindows:
         self.items_with: dict[bytes, set[str]] = {}
         hashes: dict[int, set[int]] = {}
         for item, text in items:
-            numbers = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text)]
+            numbers = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in plain_words(text)]
             ids = np.array(numbers, np.uint32)
             size = min(window_words, len(ids))
             if size:
@@ -63,7 +56,7 @@ class BenchmarkWindows:
 
     def find(self, text: str | None) -> tuple[int, np.ndarray, list[str]]:
         """Words of the text, places of those inside a window, and the items found."""
-        words = words_of(text)
+        words = plain_words(text)
         ids = np.fromiter(map(self.vocabulary.get, words, [0] * len(words)), np.uint32, len(words))
         hit, items = np.zeros(len(words), bool), set()
         # how many known words in a row end at each place
@@ -124,17 +117,22 @@ def benchmark_hits(
     )
 
 
-@F.pandas_udf("string")
-def _without_words(texts: pd.Series, hits: pd.Series) -> pd.Series:
-    def cut(text: str, places: np.ndarray) -> str:
-        gone, kept, end = set(places.tolist()), [], 0
-        for i, word in enumerate(_WORD.finditer(text)):
-            if i in gone:
-                kept.append(text[end : word.start()] if i - 1 not in gone else "")
-                end = word.end()
-        return "".join(kept) + text[end:]
+def _cut(text: str, places: np.ndarray) -> str:
+    """The text without the words at these places and what stands between two of them."""
+    gone, kept, end = set(places.tolist()), [], 0
+    for i, word in enumerate(_WORD.finditer(text)):
+        if i in gone:
+            kept.append(text[end : word.start()] if i - 1 not in gone else "")
+            end = word.end()
+    return "".join(kept) + text[end:]
+
+
+def _without_words(text: Column, hits: Column) -> Column:
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, places: pd.Series) -> pd.Series:
+        return pd.Series([_cut(t, p) for t, p in zip(texts, places, strict=True)], dtype=object)
 
-    return pd.Series([cut(t, h) for t, h in zip(texts, hits, strict=True)], dtype=object)
+    return cut(text, hits)
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, remove: str = "documents") -> DataFrame:

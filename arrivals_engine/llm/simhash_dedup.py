@@ -190,8 +190,8 @@ def keep_one_of_each(
     """
     prints = document_fingerprints(documents, shingle_words)
     groups = saved(near_duplicates(prints, max_bits), "simhash-groups")
-    gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = documents.join(gone, "doc_id", "left_anti")
+    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("gone")).distinct()
+    kept = documents.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
     repeated = prints.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
         return kept

@@ -1,4 +1,4 @@
-"""Cutting the batches that Spark sends to Python into parts of bounded text size."""
+"""Texts as Spark sends them to Python: words, and parts of bounded size."""
 
 from __future__ import annotations
 
@@ -8,6 +8,15 @@ import pandas as pd
 
 #: Characters of text worked on at once; one longer text makes a part of its own.
 PART_CHARS = 4_000_000
+#: Lower-cases A-Z and blanks every ASCII character but letters and digits.
+_TO_WORDS = bytes(
+    c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)
+)
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """Runs of ASCII letters and digits and of all other characters beyond ASCII."""
+    return text.encode().translate(_TO_WORDS).split() if isinstance(text, str) else []
 
 
 def parts(texts: pd.Series, limit: int = PART_CHARS) -> Iterator[list[str]]:
