@@ -1,6 +1,6 @@
 """Document fingerprints by SimHash, and the search for all that are close.
 
-The terms of a text are pairs of neighbouring words. Each term's hash votes on every bit of
+The terms of a text are pairs of neighbouring words, and its last word. Each term's hash votes on every bit of
 the fingerprint with the term's length as weight, so long and rare terms count for more.
 Texts that share most of their terms get fingerprints that differ in few bits.
 
@@ -23,15 +23,6 @@ _HALF = 1 << 32
 RANGES_PER_PARTITION = 4
 
 
-def _terms(text: Column) -> Column:
-    """Pairs of neighbouring words; of a single word, the word."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[\x00-\x20]+", " ")), " ")
-    pairs = F.zip_with(
-        words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, b)
-    )
-    return F.when(F.size(words) > 1, F.slice(pairs, F.lit(1), F.size(words) - 1)).otherwise(words)
-
-
 def add_fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
     """SimHash fingerprints of text columns: one row per row, texts left out.
 
@@ -44,10 +35,28 @@ def add_fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
         F.struct(F.lit(i).alias("kind"), F.coalesce(F.col(c), F.lit("")).alias("text"))
         for i, c in enumerate(texts)
     ]
+    weight = F.length("word") + F.coalesce(F.length("next"), F.lit(0))
     votes = (
-        keyed.select("row", *others, F.explode(F.array(*kinds)).alias("one"))
-        .select("row", *others, "one.kind", F.explode(_terms(F.col("one.text"))).alias("term"))
-        .select("row", *others, "kind", F.xxhash64("term").alias("hash"), F.length("term").cast("long").alias("weight"))
+        keyed.select("row", *others, F.inline(F.array(*kinds)))
+        .select("row", *others, "kind", F.split(F.lower("text"), r"[\x00-\x20]+").alias("words"))
+        .select(
+            "row",
+            *others,
+            "kind",
+            F.inline(
+                F.arrays_zip(
+                    F.col("words").alias("word"),
+                    F.slice("words", F.lit(2), F.size("words")).alias("next"),
+                )
+            ),
+        )
+        .select(
+            "row",
+            *others,
+            "kind",
+            F.xxhash64("word", "next").alias("hash"),
+            weight.cast("long").alias("weight"),
+        )
     )
     pair = F.lit(_HALF + 1)
     sums = [
@@ -143,6 +152,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document before and after an edit, and how alike they are.
 
     The edit replaces the last quarter of the text by the beginning of the next document's.
+    n_near counts the other fingerprints of the corpus within three bits.
     """
     n_chars = F.length("text")
     moved = F.floor(n_chars / 4).cast("int")
@@ -153,11 +163,17 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = rows.withColumn("edited_sha256", F.sha2("edited", 256))
     prints = saved(add_fingerprints(rows, {"text": "print", "edited": "edited_print"}), "fingerprints")
     following = prints.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("print").alias("next_print"))
+    distinct = prints.select("print").distinct()
+    near = (
+        fingerprints_within(distinct, distinct.withColumnRenamed("print", "other"))
+        .groupBy(F.col("query").alias("print"))
+        .agg((F.count("*") - 1).alias("n_near"))
+    )
 
     def as_text(value: str) -> Column:
         return F.lower(F.lpad(F.hex(value), 16, "0"))
 
-    return prints.join(following, "next_id", "left").select(
+    return prints.join(following, "next_id", "left").join(near, "print").select(
         "doc_id",
         "n_chars",
         "edited_sha256",
@@ -165,4 +181,5 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         as_text("edited_print").alias("edited_fingerprint"),
         likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
         F.coalesce(likeness(F.col("print"), F.col("next_print")), F.lit(0.0)).alias("near_next"),
+        "n_near",
     )

@@ -81,7 +81,7 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
+def _fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> np.ndarray:
     """Logistic regression by Newton steps; the last column of ``x`` is constant."""
     w = np.zeros(x.shape[1])
     ridge = np.full(x.shape[1], penalty)
