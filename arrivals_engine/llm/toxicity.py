@@ -12,6 +12,7 @@ labelled documents prove to go with a category are kept, so long documents gathe
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -87,7 +88,7 @@ def _fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> np.ndarra
     ridge = np.full(x.shape[1], penalty)
     ridge[-1] = 1e-6
     for _ in range(25):
-        p = _sigmoid(x @ w)
+        p = _sigmoid(x @ w.astype(x.dtype))
         gradient = x.T @ (p - y) + ridge * w
         step = np.linalg.solve((x.T * (p * (1 - p))) @ x + np.diag(ridge), gradient)
         w -= step
@@ -98,7 +99,7 @@ def _fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> np.ndarra
 
 def fit_chain(x: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> list[np.ndarray]:
     """Weights of each category's model: features, earlier probabilities, constant."""
-    constant, earlier, weights = np.ones((len(x), 1)), np.zeros((len(x), 0)), []
+    constant, earlier, weights = np.ones((len(x), 1), x.dtype), np.zeros((len(x), 0), x.dtype), []
     for y in labels.T:
         inputs = np.hstack((x, earlier, constant))
         weights.append(_fit_linear(inputs, y))
@@ -107,16 +108,23 @@ def fit_chain(x: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> list[np.n
             rest = folds != k
             own = _fit_linear(inputs[rest], y[rest]) if rest.any() else weights[-1]
             unseen[~rest] = _sigmoid(inputs[~rest] @ own)
-        earlier = np.column_stack((earlier, unseen))
+        earlier = np.column_stack((earlier, unseen.astype(x.dtype)))
     return weights
 
 
 def _feature_counts(categories: Sequence[str]):
+    """Documents of a partition with each feature, in all and in each category."""
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            feature = [sorted({f for w in words_of(t) for f in word_features(w)}) for t in batch["text"]]
-            rows = pd.DataFrame({"feature": feature, "n": 1} | {c: batch[c].to_numpy() for c in categories})
-            yield rows.explode("feature").dropna().groupby("feature", as_index=False).sum()
+            by_labels: dict[tuple[int, ...], Counter] = {}
+            for text, *labels in batch[["text", *categories]].itertuples(index=False):
+                features = {f for word in words_of(text) for f in word_features(word)}
+                by_labels.setdefault(tuple(labels), Counter()).update(features)
+            for labels, counts in by_labels.items():
+                n = np.fromiter(counts.values(), np.int64, len(counts))
+                own = {c: n * y for c, y in zip(categories, labels, strict=True)}
+                yield pd.DataFrame({"feature": list(counts), "n": n} | own)
 
     return count
 
