@@ -75,11 +75,13 @@ def learn_context_trees(labelled: DataFrame, sample_documents: int = SAMPLE_DOCU
     What reaches the driver are counts of four-byte sequences of the sample.
     """
     labelled = labelled.where("lang is not null and text is not null")
-    sizes = labelled.groupBy("lang").count().withColumnRenamed("lang", "sample_lang")
+    sizes = labelled.groupBy("lang").count().collect()  # a row for each language
+    if not sizes:
+        return None
+    shares = F.create_map(*[F.lit(v) for lang, n in sizes for v in (lang, sample_documents / n)])
     chance = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
     counts = (
-        labelled.join(sizes, F.col("lang") == F.col("sample_lang"))
-        .where(chance < F.lit(float(sample_documents)) / F.col("count"))
+        labelled.where(chance < shares[F.col("lang")])
         .select("lang", "text")
         .mapInPandas(_four_byte_counts, "lang string, gram long, n long")
         .groupBy("lang", "gram")
