@@ -59,7 +59,9 @@ def heavy_hitter_ports(raw: DataFrame, share: float = 0.02) -> DataFrame:
 def arrival_sample(raw: DataFrame, seed: int, fraction: float = 0.01) -> DataFrame:
     """Each cleaned arrival kept independently with probability ``fraction``.
 
-    Bernoulli sampling per partition with a fixed seed: the same seed over the same
-    files gives the same rows.
+    ``raw`` is a scan of files. A row is drawn by a hash of the seed, its file's name and
+    its place in the file, so the same seed over the same files gives the same rows however
+    Spark splits them.
     """
-    return clean_arrivals(raw).sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return clean_arrivals(raw.where(F.pmod(draw, F.lit(1 << 40)) < F.lit(int(fraction * (1 << 40)))))

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from conftest import assert_same_rows, duckdb_result
 from pyspark.sql import functions as F
 
@@ -72,6 +73,39 @@ def test_upsert_is_idempotent_and_equals_latest(spark, tiny_dir):
     assert_same_rows(stored, expected)
 
 
+def test_stopped_merge_loses_nothing(spark, tiny_dir, monkeypatch):
+    raw = read_arrivals(spark, tiny_dir)
+    folder = fresh()
+    names = incremental.delivery_order(raw)
+    some = raw.where(F.col("src_file").isin(names[:6]))
+    write_text = incremental.write_text
+
+    def stop_at_third_switch(path, text):
+        if path.endswith(incremental.MANIFEST) and text.count("merge-") and len(calls) == 2:
+            raise KeyboardInterrupt
+        calls.append(path) if path.endswith(incremental.MANIFEST) else None
+        write_text(path, text)
+
+    calls: list[str] = []
+    monkeypatch.setattr(incremental, "write_text", stop_at_third_switch)
+    with pytest.raises(KeyboardInterrupt):
+        incremental.upsert_deliveries(spark, some, folder, width=1000)
+    table = f"{folder}/current_arrivals"
+    two = raw.where(F.col("src_file").isin(names[:2]))
+    assert_same_rows(
+        incremental.read_current(spark, table).toPandas(), records.latest_records(two).toPandas()
+    )
+    monkeypatch.setattr(incremental, "write_text", write_text)
+    resumed = incremental.upsert_deliveries(spark, some, folder, width=1000)
+    assert_same_rows(resumed.toPandas(), records.latest_records(some).toPandas())
+
+
+def test_backfill_refuses_files_without_a_month(spark):
+    rows = made_up_arrivals(spark, [{"cicid": 1, "i94addr": "NY", "src_file": "extra.sas7bdat"}])
+    with pytest.raises(ValueError, match="extra.sas7bdat"):
+        incremental.backfill_by_month(spark, rows, fresh(), fresh())
+
+
 def _files_of_month(root: str, month: float) -> dict:
     found = {}
     for folder, _, files in os.walk(root):
