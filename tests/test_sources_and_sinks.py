@@ -102,10 +102,12 @@ def test_csv_read_by_header_name(spark):
         out.write("Country,AverageTemperature,State,dt,AverageTemperatureUncertainty\n")
         out.write('United States,1.5,"Georgia, North",2013-01-01,0.2\n')
         out.write("Russia,,Georgia,1850-02-01,\n")
+        out.write('Canada,2,"A ""quoted"" name",1900-01-01,1\n')
     rows = read_temperature_csv(spark, path).collect()
     got = sorted((str(r.dt), r.AverageTemperature, r.AverageTemperatureUncertainty, r.State, r.Country) for r in rows)
     assert got == [
         ("1850-02-01", None, None, "Georgia", "Russia"),
+        ("1900-01-01", 2.0, 1.0, 'A "quoted" name', "Canada"),
         ("2013-01-01", 1.5, 0.2, "Georgia, North", "United States"),
     ]
 
