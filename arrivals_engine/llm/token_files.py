@@ -32,7 +32,7 @@ from arrivals_engine.sources.filesystem import resolve
 SEQUENCE_TOKENS = 2048
 BATCH_SEQUENCES = 256
 END_TOKEN = 0
-MEMORY_PIECES = 500_000
+MEMORY_PIECES = 900_000
 PART_CHARS = 1_000_000
 
 
@@ -68,10 +68,12 @@ class PieceEncoder:
         pieces = [joined[a:b] for a, b in zip(bounds, [*bounds[1:], len(joined)], strict=True)]
         if len(self._ids_of) > MEMORY_PIECES:
             self._ids_of.clear()
-        new = list(set(pieces).difference(self._ids_of))
+        ids = list(map(self._ids_of.get, pieces))
+        new = [k for k, known in enumerate(ids) if known is None]
         if new:
-            self._learn(new)
-        ids = list(map(self._ids_of.__getitem__, pieces))
+            self._learn(list({pieces[k] for k in new}))
+            for k in new:
+                ids[k] = self._ids_of[pieces[k]]
         encoded, start = [], 0
         ends = iter(np.searchsorted(begins, marks).tolist())
         for own in split:
