@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from arrivals_engine.operators import cities as city_ops
 from arrivals_engine.operators import temperatures as temp_ops
+from arrivals_engine.session import checkpointed
 
 # --- gender imputation --------------------------------------------------------------
 
@@ -67,7 +68,9 @@ def _accuracy(predicted: DataFrame, prediction: F.Column) -> float:
     return float(row.a) if row.a is not None else 0.0
 
 
-def impute_gender(raw: DataFrame, seed: int = 42) -> tuple[DataFrame, ImputationReport]:
+def impute_gender(
+    raw: DataFrame, seed: int = 42, fit_rows_bound: int = 2_000_000
+) -> tuple[DataFrame, ImputationReport]:
     """Predict ``F`` or ``M`` for arrivals with a null gender.
 
     Labelled rows (gender exactly F or M) are split: a random fifth is held out for the
@@ -75,11 +78,18 @@ def impute_gender(raw: DataFrame, seed: int = 42) -> tuple[DataFrame, Imputation
     numeric features. A validation split of the training rows decides between the model
     and always predicting the more common label, so the model is used only where it
     beats that baseline. Returns the predictions and the held-out report.
+
+    The model has few coefficients, so about ``fit_rows_bound`` labelled rows, drawn at
+    random, are enough to fit and judge it; every row without a gender gets a prediction.
     """
     rows = _gender_features(raw)
     labelled = rows.where(F.col("gender").isin("F", "M")).withColumn(
         "label", (F.col("gender") == "F").cast("double")
     )
+    share = min(1.0, fit_rows_bound / max(labelled.count(), 1))
+    if share < 1.0:
+        labelled = labelled.sample(share, seed=seed)
+    labelled = checkpointed(labelled)
     train, heldout = labelled.randomSplit([0.8, 0.2], seed=seed)
     fit_rows, validation = train.randomSplit([0.8, 0.2], seed=seed + 1)
     majority_is_f = train.agg(F.avg("label")).collect()[0][0] > 0.5
@@ -155,7 +165,8 @@ def state_features(raw: DataFrame, records: DataFrame, temps: DataFrame) -> Data
 def cluster_states(raw: DataFrame, records: DataFrame, temps: DataFrame, k: int = 4, seed: int = 7):
     """Group arrival states by monthly arrival profile and climate with k-means over
     standardised features; missing climate values take the cross-state median."""
-    features = state_features(raw, records, temps)
+    # One small row per state, kept so that the fitting passes do not read the arrivals again.
+    features = checkpointed(state_features(raw, records, temps))
     share_cols = [f"share_{m}" for m in MONTHS]
     temp_cols = [f"temp_{m}" for m in MONTHS]
     imputed = [f"{c}_imp" for c in temp_cols]

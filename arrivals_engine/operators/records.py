@@ -55,13 +55,15 @@ def version_key() -> F.Column:
     return F.struct(*[F.col(c) for c in VERSION_ORDER])
 
 
-def latest_records(rows: DataFrame) -> DataFrame:
+def latest_records(rows: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """One current version per record id: the greatest by ``VERSION_ORDER``.
 
     ``max`` of a struct holding the order key and the payload picks the whole winning
-    row in one aggregate, with partial aggregation before the shuffle.
+    row in one aggregate, with partial aggregation before the shuffle. The columns ``also``
+    are returned too; where rows tie on the order key, the greatest values of these win.
     """
-    payload = [c for c in CURRENT_COLUMNS if c not in VERSION_ORDER and c != "cicid"]
+    columns = CURRENT_COLUMNS + also
+    payload = [c for c in columns if c not in VERSION_ORDER and c != "cicid"]
     best = rows.groupBy("cicid").agg(
         F.max(F.struct(version_key().alias("k"), *[F.col(c) for c in payload])).alias("best")
     )
@@ -69,7 +71,7 @@ def latest_records(rows: DataFrame) -> DataFrame:
         "cicid",
         *[
             (F.col(f"best.k.{c}") if c in VERSION_ORDER else F.col(f"best.{c}")).alias(c)
-            for c in CURRENT_COLUMNS
+            for c in columns
             if c != "cicid"
         ],
     )

@@ -203,3 +203,20 @@ def temperature_gap_fill(temps: DataFrame) -> DataFrame:
         F.when(known, F.col("value")).when(bracketed, line).alias("temperature"),
         (~known & bracketed).alias("filled"),
     )
+
+
+def state_reference(codes: DataFrame, temps: DataFrame, country: str = UNITED_STATES) -> DataFrame:
+    """Every postal code with its name and the name's spelling in the temperature table.
+
+    Names match when they differ in letter case only. The spelling is null where the country
+    has no such subdivision; a code has one row for each spelling found.
+    """
+    spellings = (
+        temps.where(F.col("Country") == F.lit(country))
+        .select(F.col("State").alias("temperature_state"))
+        .distinct()
+    )
+    same_name = F.lower("name") == F.lower("temperature_state")
+    return codes.join(spellings, same_name, "left").select(
+        F.col("code").alias("state_code"), F.col("name").alias("state"), "temperature_state"
+    )

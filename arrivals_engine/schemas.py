@@ -90,6 +90,15 @@ STATE_TEMPERATURES_SCHEMA = T.StructType(
     ]
 )
 
+# Two-letter postal codes of the United States; kind is state, district, territory or military.
+POSTAL_CODES_SCHEMA = T.StructType(
+    [
+        T.StructField("code", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("kind", T.StringType()),
+    ]
+)
+
 # Typed temperature rows after the CSV reader has parsed the date.
 TYPED_TEMPERATURES_SCHEMA = T.StructType(
     [

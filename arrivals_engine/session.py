@@ -13,7 +13,7 @@ import uuid
 import zipfile
 from types import ModuleType
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and shuffle partition
 # counts from runtime sizes and splits skewed partitions (one state holds a tenth of all
@@ -70,6 +70,15 @@ def new_work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, for results that are read again."""
+    context = df.sparkSession.sparkContext
+    folder = shared_folder(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
 _SHIPPED: set[tuple[str, str]] = set()
 
 

@@ -1,4 +1,4 @@
-"""Readers for the three raw inputs when they are already stored as Parquet.
+"""Readers for the raw inputs when they are already stored as Parquet.
 
 Each reader applies the declared schema, so Spark prunes columns and pushes filters
 into the Parquet scan and never samples the data to infer types.
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from arrivals_engine.schemas import (
     ARRIVALS_SCHEMA,
     CITY_DEMOGRAPHICS_SCHEMA,
+    POSTAL_CODES_SCHEMA,
     STATE_TEMPERATURES_SCHEMA,
 )
 
@@ -36,3 +37,8 @@ def read_state_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(STATE_TEMPERATURES_SCHEMA).parquet(
         table_path(tables_dir, "state_temperatures")
     )
+
+
+def read_postal_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-letter postal codes of the United States with the names they stand for."""
+    return spark.read.schema(POSTAL_CODES_SCHEMA).parquet(table_path(tables_dir, "postal_codes"))

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from arrivals_engine.session import RECOMMENDED_CONF
 
-INPUT_TABLES = ("arrivals", "city_demographics", "state_temperatures")
+INPUT_TABLES = ("arrivals", "city_demographics", "state_temperatures", "postal_codes")
 
 
 def data_dir(scale: str) -> str:
