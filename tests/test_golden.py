@@ -9,9 +9,11 @@ import contextlib
 import io
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from arrivals_engine.operators import arrivals as arrival_ops
+from arrivals_engine.operators.quality import QualityCheckFailed
 from arrivals_engine.plans import warehouse_jobs as jobs
 from arrivals_engine.schemas import (
     ARRIVALS_SCHEMA,
@@ -23,6 +25,7 @@ from arrivals_engine.schemas import (
     D_SEX_AGGREGATE,
     D_SEX_DISTRIBUTION,
     D_TEMPERATURE,
+    F_IMMIGRATION_WEATHER_DEMOGRAPHY,
     TYPED_TEMPERATURES_SCHEMA,
 )
 from arrivals_engine.sources.tables import read_arrivals
@@ -158,3 +161,14 @@ def test_fused_summary_scans_once_without_join(spark, tiny_dir):
     plan = out.getvalue()
     assert plan.count("FileScan parquet") == 1
     assert "Join" not in plan
+
+
+def test_failed_dimension_check_keeps_the_old_fact(spark):
+    arrivals, cities, temps = _inputs(spark)
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    jobs.refresh_warehouse(spark, arrivals, cities, temps, warehouse)
+    columns = ("count", "state", "dt", "arrival_month")
+    before = _rows(read_table(spark, warehouse, F_IMMIGRATION_WEATHER_DEMOGRAPHY), *columns)
+    with pytest.raises(QualityCheckFailed, match="d_temperature"):
+        jobs.refresh_warehouse(spark, arrivals, cities, temps.limit(0), warehouse)
+    assert _rows(read_table(spark, warehouse, F_IMMIGRATION_WEATHER_DEMOGRAPHY), *columns) == before

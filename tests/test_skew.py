@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from arrivals_engine.operators import arrivals as arrival_ops
 from arrivals_engine.operators import records
-from arrivals_engine.schemas import ARRIVALS_SCHEMA
+from arrivals_engine.plans.compaction import partition_files
+from arrivals_engine.schemas import ARRIVALS_SCHEMA, D_IMMIGRATION
+from arrivals_engine.sinks.warehouse import write_table
+from arrivals_engine.sources.warehouse import read_table
 
 ROWS = 30_000
 
@@ -80,7 +83,14 @@ def test_current_version_of_a_hot_record(skewed):
     assert plan.index("partial_max") > plan.index("Exchange hashpartitioning")
 
 
-def test_cleaned_write_is_rebalanced(skewed):
-    cleaned = arrival_ops.clean_arrivals(skewed)
-    plan = _plan(cleaned.hint("rebalance", F.col("state"), F.col("arrival_month")))
-    assert "REBALANCE_PARTITIONS_BY_COL" in plan
+def test_cleaned_write_splits_a_hot_partition(spark, skewed, tmp_path):
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    size = spark.conf.get(advisory)
+    spark.conf.set(advisory, "10k")
+    try:
+        cleaned = arrival_ops.clean_arrivals(skewed)
+        path = write_table(cleaned, str(tmp_path), D_IMMIGRATION, clustering="rebalance")
+    finally:
+        spark.conf.set(advisory, size)
+    assert max(len(sizes) for sizes in partition_files(path).values()) > 1
+    assert read_table(spark, str(tmp_path), D_IMMIGRATION).count() == cleaned.count()
