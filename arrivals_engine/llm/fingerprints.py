@@ -10,14 +10,12 @@ votes need 32 sums; they are combined before the shuffle, whatever the length of
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arrivals_engine.llm.bit_blocks import BITS, CROWD, dealt_by_keys
 from arrivals_engine.llm.tables import read_table, saved
 
-BITS = 64
 _HALF = 1 << 32
 #: Ranges of ids for each shuffle partition, when looking for each document's successor.
 RANGES_PER_PARTITION = 4
@@ -85,30 +83,27 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), F.cos(differing * F.pi() / BITS))
 
 
-def fingerprints_within(queries: DataFrame, prints: DataFrame, max_bits: int = 3) -> DataFrame:
+def fingerprints_within(
+    queries: DataFrame, prints: DataFrame, max_bits: int = 3, crowd: int = CROWD
+) -> DataFrame:
     """All pairs of fingerprints at most ``max_bits`` apart: query, fingerprint, bits.
 
     Both inputs have one column of distinct fingerprints. Each table permutes the blocks of
-    bits so that another two come first, and holds the fingerprints by these. Two
-    fingerprints within the radius agree in two of ``max_bits + 2`` blocks at least, so one
-    of the tables shows them side by side.
+    bits so that others come first, and holds the fingerprints by these. Two fingerprints
+    within the radius agree in the first blocks of one table at least, which shows them side
+    by side. Tables of more blocks take over where more than ``crowd`` fingerprints do.
     """
-    blocks = max_bits + 2
-    edges = [round(BITS * k / blocks) for k in range(blocks + 1)]
-    masks = [sum(1 << i for i in range(a, b)) for a, b in zip(edges, edges[1:], strict=False)]
-
-    def tables(rows: DataFrame, name: str) -> DataFrame:
-        value = F.col(rows.columns[0])
-        keys = []
-        for first, second in combinations(masks, 2):
-            mask = first | second
-            keys.append(value.bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask).cast("long")))
-        return rows.select(value.alias(name), F.posexplode(F.array(*keys)).alias("table", "key"))
-
+    sides = queries.toDF("print").withColumn("asked", F.lit(True)).union(
+        prints.toDF("print").withColumn("asked", F.lit(False))
+    )
+    every = sides.groupBy("print").agg(
+        F.bool_or("asked").alias("asked"), F.bool_or(~F.col("asked")).alias("stored")
+    )
+    dealt = dealt_by_keys(every, "print", max_bits, crowd)
     bits = F.bit_count(F.col("query").bitwiseXOR(F.col("fingerprint")))
     return (
-        tables(queries, "query")
-        .join(tables(prints, "fingerprint"), ["table", "key"])
+        dealt.where("asked").select("key", F.col("print").alias("query"))
+        .join(dealt.where("stored").select("key", F.col("print").alias("fingerprint")), "key")
         .where(bits <= max_bits)
         .select("query", "fingerprint", bits.alias("bits"))
         .distinct()

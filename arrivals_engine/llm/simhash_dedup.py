@@ -1,9 +1,9 @@
 """Near-duplicate documents by SimHash, with a pivot distance table as filter.
 
 Fingerprints that differ in at most three bits are linked. Documents with equal
-fingerprints are one from the start, so copies cost nothing further. Two fingerprints
-within three bits agree in at least two of five blocks of bits, so every pair meets under
-one of ten block keys. Among those that meet, a table of distances to reference
+fingerprints are one from the start, so copies cost nothing further. Every pair of close
+fingerprints meets under a key made from blocks of bits, and no key has more of them than a
+task can compare. Among those that meet, a table of distances to reference
 fingerprints discards pairs: two fingerprints within three bits of each other cannot
 differ by more than three in their distance to any reference. Survivors are compared bit
 by bit. Of the links found under a key only a spanning forest is kept, which joins the
@@ -13,7 +13,6 @@ same fingerprints with fewer links than members.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -21,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrivals_engine.llm.bit_blocks import CROWD, dealt_by_keys
 from arrivals_engine.llm.components import connected_components
 from arrivals_engine.llm.tables import read_table, saved
 from arrivals_engine.session import ship_package
@@ -68,24 +68,14 @@ def fingerprint_column(text: Column, shingle_words: int = SHINGLE_WORDS) -> Colu
     return simhash(text)
 
 
-def block_keys(value: Column, max_bits: int) -> Column:
-    """Hashes of the bits left when any ``max_bits`` of ``max_bits + 2`` blocks are ignored."""
-    blocks = max_bits + 2
-    edges = [round(64 * k / blocks) for k in range(blocks + 1)]
-    masks = [sum(1 << i for i in range(a, b)) for a, b in zip(edges, edges[1:], strict=False)]
-    keys = []
-    for k, kept in enumerate(combinations(masks, 2)):
-        mask = sum(kept)
-        signed = mask - (1 << 64) if mask >> 63 else mask
-        keys.append(F.xxhash64(F.lit(k), value.bitwiseAND(F.lit(signed).cast("long"))))
-    return F.array(*keys)
-
-
 def forest(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links between rows of equal key within ``max_bits``, without needless ones.
 
-    Rows are sorted by key. Each step compares all rows with the row ``step`` places on.
+    Rows are sorted by key. Each step compares all rows with the row ``step`` places on. A
+    key whose rows are all linked up needs no further steps.
     """
+    firsts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    sizes = np.diff(firsts, append=len(keys))
     pivots = np.bitwise_count(prints[:, None] ^ PIVOTS[None, :]).astype(np.int8)
     group, links = np.arange(len(keys)), []
     left, step = np.arange(len(keys)), 1
@@ -115,6 +105,8 @@ def forest(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> list[tuple[in
             for x in root:
                 to[x] = top(x)
             group = to[group]
+            apart = np.minimum.reduceat(group, firsts) != np.maximum.reduceat(group, firsts)
+            left = left[np.repeat(apart, sizes)[left]]
         step += 1
 
 
@@ -144,19 +136,20 @@ def _links(max_bits: int):
     return search
 
 
-def near_duplicates(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def near_duplicates(
+    prints: DataFrame, max_bits: int = MAX_BITS, crowd: int = CROWD
+) -> DataFrame:
     """Groups of documents whose fingerprints link up: doc_id, fingerprint, component_id.
 
     ``prints`` has doc_id and fingerprint, and is read several times. component_id is the
     smallest doc_id reachable over links, the document's own included. Rows without a
     doc_id take part in no link; those with a fingerprint of other documents share their
-    component, the rest have none.
+    component, the rest have none. A key that more than ``crowd`` fingerprints share is
+    replaced by finer ones.
     """
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     distinct = saved(distinct, "fingerprints")
-    dealt = distinct.where("first_id is not null").withColumn(
-        "key", F.explode(block_keys(F.col("fingerprint"), max_bits))
-    )
+    dealt = dealt_by_keys(distinct.where("first_id is not null"), "fingerprint", max_bits, crowd)
     partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = (
         dealt.repartition(partitions, "key")

@@ -148,7 +148,8 @@ def test_decontamination_against_brute_force(spark):
     assert decontamination.decontaminate(docs, benchmark.limit(0)).count() == len(texts)
 
 
-def test_near_duplicates_against_brute_force(spark):
+@pytest.mark.parametrize("crowd", [simhash_dedup.CROWD, 5])
+def test_near_duplicates_against_brute_force(spark, crowd):
     rnd = random.Random(3)
     prints = [0, 0, *(rnd.getrandbits(64) for _ in range(40))]
     for _ in range(300):  # chains and crowds of close fingerprints
@@ -158,7 +159,7 @@ def test_near_duplicates_against_brute_force(spark):
         prints.append(value)
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
     rows = spark.createDataFrame([(i, f) for i, f in enumerate(signed)], "doc_id long, fingerprint long")
-    found = {r.doc_id: r.component_id for r in simhash_dedup.near_duplicates(rows).collect()}
+    found = {r.doc_id: r.component_id for r in simhash_dedup.near_duplicates(rows, crowd=crowd).collect()}
     parent = list(range(len(prints)))
 
     def top(i):
@@ -185,17 +186,21 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash_dedup.keep_one_of_each(docs.limit(0)).count() == 0
 
 
-def test_close_fingerprints_and_next_texts(spark):
+@pytest.mark.parametrize("crowd", [fingerprints.CROWD, 1])
+def test_close_fingerprints_against_brute_force(spark, crowd):
     rnd = random.Random(4)
     values = list({rnd.getrandbits(64) for _ in range(60)})
     values += [v ^ (1 << rnd.randrange(64)) ^ (1 << rnd.randrange(64)) for v in values]
     values = sorted(set(values))
     signed = np.array(values, np.uint64).view(np.int64).tolist()
     a = spark.createDataFrame([(v,) for v in signed], "a long")
-    found = {(r.query, r.fingerprint) for r in fingerprints.fingerprints_within(a, a).collect()}
+    found = {(r.query, r.fingerprint) for r in fingerprints.fingerprints_within(a, a, crowd=crowd).collect()}
     wanted = {(signed[i], signed[j]) for i, x in enumerate(values) for j, y in enumerate(values)
               if (x ^ y).bit_count() <= 3}
     assert found == wanted
+
+
+def test_next_texts(spark):
     texts = [*ODD_TEXTS, *[invented(i, 5) for i in range(100)]]
     rows = fingerprints.with_next_text(documents(spark, texts).repartition(7)).collect()
     assert len(rows) == len(texts)
