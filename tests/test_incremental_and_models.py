@@ -67,10 +67,29 @@ def test_upsert_is_idempotent_and_equals_latest(spark, tiny_dir):
     table = os.path.join(fresh(), "current")
     names = incremental.delivery_order(raw)
     for name in names + names[:3]:
-        incremental.merge_into_current(spark, raw.where(F.col("src_file") == name), table, width=1000)
+        incremental.merge_into_current(spark, raw.where(F.col("src_file") == name), table)
     stored = incremental.read_current(spark, table).toPandas()
     expected = records.latest_records(raw).toPandas()
     assert_same_rows(stored, expected)
+    assert len(os.listdir(table)) > len(incremental._parts(table)) > 1
+    incremental.compact_current(spark, table)
+    assert len(incremental._parts(table)) == 1
+    assert_same_rows(incremental.read_current(spark, table).toPandas(), expected)
+
+
+def test_small_merge_leaves_large_parts_alone(spark, tiny_dir):
+    raw = read_arrivals(spark, tiny_dir)
+    table = os.path.join(fresh(), "current")
+    first, last = incremental.delivery_order(raw)[0], incremental.delivery_order(raw)[-1]
+    incremental.merge_into_current(spark, raw.where(F.col("src_file") != last), table)
+    before = incremental._parts(table)
+    incremental.merge_into_current(spark, raw.where(F.col("src_file") == last), table)
+    assert incremental._parts(table)[:-1] == before
+    incremental.merge_into_current(spark, raw.where(F.col("src_file") == first), table)
+    assert incremental._parts(table)[0] == before[0]
+    assert_same_rows(
+        incremental.read_current(spark, table).toPandas(), records.latest_records(raw).toPandas()
+    )
 
 
 def test_stopped_merge_loses_nothing(spark, tiny_dir, monkeypatch):
@@ -89,14 +108,14 @@ def test_stopped_merge_loses_nothing(spark, tiny_dir, monkeypatch):
     calls: list[str] = []
     monkeypatch.setattr(incremental, "write_text", stop_at_third_switch)
     with pytest.raises(KeyboardInterrupt):
-        incremental.upsert_deliveries(spark, some, folder, width=1000)
+        incremental.upsert_deliveries(spark, some, folder)
     table = f"{folder}/current_arrivals"
     two = raw.where(F.col("src_file").isin(names[:2]))
     assert_same_rows(
         incremental.read_current(spark, table).toPandas(), records.latest_records(two).toPandas()
     )
     monkeypatch.setattr(incremental, "write_text", write_text)
-    resumed = incremental.upsert_deliveries(spark, some, folder, width=1000)
+    resumed = incremental.upsert_deliveries(spark, some, folder)
     assert_same_rows(resumed.toPandas(), records.latest_records(some).toPandas())
 
 
