@@ -295,6 +295,15 @@ def test_shared_passages(spark):
     assert repeated_passages.shared_passages(documents(spark, [])).count() == 0
 
 
+def test_holders_of_a_whole_passage_meet_where_others_hold_its_halves(spark):
+    words = invented(1, 90).split()
+    halves = [" ".join(words[:45]), " ".join(words[45:])]
+    parts = [*halves, " ".join(words), " ".join(words)]
+    texts = [f"{invented(200 + i, 60)} {part} {invented(300 + i, 60)}" for i, part in enumerate(parts)]
+    found = repeated_passages.shared_passages(documents(spark, texts)).collect()
+    assert any((r.doc_id, r.other_id) == (4, 3) and r.start <= 62 and r.end >= 148 for r in found)
+
+
 def test_chains_against_all_orders():
     rnd = random.Random(2)
     for _ in range(50):
