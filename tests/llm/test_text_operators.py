@@ -304,6 +304,19 @@ def test_holders_of_a_whole_passage_meet_where_others_hold_its_halves(spark):
     assert any((r.doc_id, r.other_id) == (4, 3) and r.start <= 62 and r.end >= 148 for r in found)
 
 
+def test_passages_with_scattered_edits_are_found(spark):
+    rnd = random.Random(8)
+    texts, edited = [], 60
+    for i in range(edited):
+        words = invented(1000 + i, 60).split()
+        gone = set(range(4, 59, 5)) if i % 2 else set(rnd.sample(range(1, 59), 9))
+        other = [f"new{k}" if k in gone else w for k, w in enumerate(words)]
+        texts += [" ".join([invented(2000 + i, 50), *own, invented(3000 + i + 100 * k, 50)])
+                  for k, own in enumerate((words, other))]
+    found = {(r.doc_id, r.other_id) for r in repeated_passages.shared_passages(documents(spark, texts)).collect()}
+    assert found == {(2 * i + 2, 2 * i + 1) for i in range(edited)}
+
+
 def test_chains_against_all_orders():
     rnd = random.Random(2)
     for _ in range(50):
