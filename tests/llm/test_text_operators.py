@@ -317,6 +317,16 @@ def test_passages_with_scattered_edits_are_found(spark):
     assert found == {(2 * i + 2, 2 * i + 1) for i in range(edited)}
 
 
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_both_places_of_a_passage_are_matched_however_rows_are_dealt(spark, partitions):
+    passage = invented(1, 70)
+    texts = [f"{invented(2, 60)} {passage} {invented(3, 60)}",
+             f"{passage} {invented(4, 100)} {passage} {invented(5, 60)}"]
+    docs = documents(spark, texts).repartitionByRange(partitions, "doc_id")
+    found = repeated_passages.shared_passages(docs).collect()
+    assert sorted(round(r.start / 10) for r in found if r.doc_id == 2) == [0, 17]
+
+
 def test_chains_against_all_orders():
     rnd = random.Random(2)
     for _ in range(50):
