@@ -327,6 +327,14 @@ def test_both_places_of_a_passage_are_matched_however_rows_are_dealt(spark, part
     assert sorted(round(r.start / 10) for r in found if r.doc_id == 2) == [0, 17]
 
 
+def test_the_longest_text_of_a_repeated_id_is_searched(spark):
+    passage = invented(1, 80)
+    docs = documents(spark, [passage + " " + invented(2, 60), invented(3, 60) + " " + passage])
+    longer = documents(spark, [invented(4, 400)], 2)
+    assert repeated_passages.shared_passages(docs.union(longer)).count() == 0
+    assert repeated_passages.shared_passages(docs.union(docs)).count() == 1
+
+
 def test_chains_against_all_orders():
     rnd = random.Random(2)
     for _ in range(50):
