@@ -178,18 +178,35 @@ def keep_one_of_each(
 ) -> DataFrame:
     """The document with the smallest doc_id of each group; columns unchanged.
 
-    Of rows that repeat a doc_id one stays. Rows without a doc_id cannot be named in a
-    group and all stay.
+    Different texts that share a doc_id count as documents of their own, so one row of every
+    group stays. Rows without a doc_id cannot be named in a group and all stay.
     """
     prints = document_fingerprints(documents, shingle_words)
+    named = prints.where("doc_id is not null")
+    if not named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _one_text_of_each(documents, named, shingle_words, max_bits)
     groups = saved(near_duplicates(prints, max_bits), "simhash-groups")
     gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("gone")).distinct()
-    kept = documents.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
-    repeated = prints.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    named = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return named.union(kept.where("doc_id is null"))
+    return documents.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
+
+
+def _one_text_of_each(
+    documents: DataFrame, prints: DataFrame, shingle_words: int, max_bits: int
+) -> DataFrame:
+    """The same where a doc_id does not tell texts apart: fingerprints link up, not ids."""
+    nodes = prints.select(F.col("fingerprint").alias("doc_id"), "fingerprint").distinct()
+    groups = near_duplicates(nodes, max_bits).select("fingerprint", "component_id")
+    first = F.min(F.struct("doc_id", "fingerprint")).alias("first")
+    kept = prints.join(groups, "fingerprint").groupBy("component_id").agg(first)
+    kept = saved(kept.select(F.col("first.doc_id").alias("id"), F.col("first.fingerprint").alias("print")), "kept")
+    # the documents travel under one column, so none of their names can clash
+    rows = documents.where("doc_id is not null").select(
+        F.col("doc_id").alias("id"),
+        fingerprint_column(F.col("text"), shingle_words).alias("print"),
+        F.struct("*").alias("row"),
+    )
+    named = rows.join(kept, ["id", "print"]).dropDuplicates(["id", "print"]).select("row.*")
+    return named.union(documents.where("doc_id is null"))
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -186,6 +186,14 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash_dedup.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_stay_one_for_each_group(spark):
+    first, second, third = invented(5, 300), invented(6, 300), invented(7, 300)
+    docs = documents(spark, [first, second, third]).union(documents(spark, [first, second, third, third], 2))
+    docs = docs.union(documents(spark, [invented(8, 300)], 2))
+    kept = simhash_dedup.keep_one_of_each(docs).collect()
+    assert sorted(r.text for r in kept) == sorted([first, second, third, invented(8, 300)])
+
+
 @pytest.mark.parametrize("crowd", [fingerprints.CROWD, 1])
 def test_close_fingerprints_against_brute_force(spark, crowd):
     rnd = random.Random(4)
