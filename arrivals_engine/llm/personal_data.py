@@ -102,8 +102,8 @@ def _places(gaps: Column, found: Column) -> Column:
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Spans of personal data: doc_id and spans, one row per document.
 
-    A span has start and end (characters, end exclusive), order (of its kind in
-    BASE_KINDS, then SCORED_KINDS), kind and score. Spans are sorted by start, then kind.
+    A span has start, order (of its kind in BASE_KINDS, then SCORED_KINDS), end
+    (start and end count characters, end exclusive), kind and score. Spans are sorted by start, then kind.
     Within a kind they do not overlap. A match that fails its check is dropped and its text
     not tried again. Spans of the base kinds are always kept; the others from a score of
     0.6. Null and empty texts have no spans.
@@ -132,8 +132,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
             score = F.when(valid, F.lit(PATTERN_SCORE + checked) + context)
             return F.struct(
                 start.alias("start"),
-                (start + F.length(match)).alias("end"),
                 F.lit(order).alias("order"),
+                (start + F.length(match)).alias("end"),
                 F.lit(kind).alias("kind"),
                 F.round(score, 2).alias("score"),
             )
@@ -141,7 +141,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         # the last gap has no match after it
         own = F.zip_with(F.col(kind), F.slice(starts, F.lit(1), F.size(kind)), span)
         least = 0.0 if kind in BASE_KINDS else LEAST_SCORE
-        empty = F.array().cast("array<struct<start:int,end:int,order:int,kind:string,score:double>>")
+        empty = F.array().cast("array<struct<start:int,order:int,end:int,kind:string,score:double>>")
         return F.when(F.size(kind) > 0, F.filter(own, lambda s: s["score"] >= least)).otherwise(empty)
 
     every = F.concat(*[spans(i, k) for i, k in enumerate(kinds)])

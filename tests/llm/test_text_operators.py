@@ -256,6 +256,13 @@ def test_personal_data_against_brute_force(spark):
     assert [(s.kind, s.start) for s in rows[len(texts)] if s.kind == "iban"] == [("iban", 5)]
 
 
+def test_spans_that_start_together_are_sorted_by_kind(spark):
+    """The addresses are made up for this test."""
+    texts = ["+14155550100@example.com", "10.0.0.1@example.com", "4111111111111111@example.com"]
+    found = personal_data.find_personal_data(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [[s.kind for s in r.spans] for r in found] == [["email", "phone"], ["email", "ip"], ["email", "card"]]
+
+
 def test_languages_are_told_apart(spark):
     sounds = {"xx": ("ba", "ko", "ri"), "yy": ("sché", "ung", "lo"), "zz": ("да", "ка", "ми")}
     rows = [(i, invented(i, 30, s), lang) for k, (lang, s) in enumerate(sounds.items())
