@@ -31,7 +31,7 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 class BenchmarkWindows:
     """The windows of a set of benchmark items, ready for look-up."""
 
-    def __init__(self, items: list[tuple[str, str | None]], window_words: int) -> None:
+    def __init__(self, items: list[tuple[str | None, str | None]], window_words: int) -> None:
         self.vocabulary: dict[bytes, int] = {}
         self.items_with: dict[bytes, set[str]] = {}
         hashes: dict[int, set[int]] = {}
@@ -42,7 +42,7 @@ class BenchmarkWindows:
             if size:
                 hashes.setdefault(size, set()).update(self._hashes(ids, size).tolist())
             for i in range(len(ids) - size + 1 if size else 0):
-                self.items_with.setdefault(ids[i : i + size].tobytes(), set()).add(item)
+                self.items_with.setdefault(ids[i : i + size].tobytes(), set()).update([item] if item is not None else [])
         self.hashes = {n: np.array(sorted(h), np.uint64) for n, h in sorted(hashes.items())}
 
     @staticmethod
@@ -71,7 +71,7 @@ class BenchmarkWindows:
             near = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
             for start in starts[known[near] == hashes].tolist():
                 found = self.items_with.get(ids[start : start + size].tobytes())
-                if found:
+                if found is not None:
                     items |= found
                     hit[start : start + size] = True
         return len(words), np.flatnonzero(hit), sorted(items)
@@ -97,15 +97,16 @@ def benchmark_hits(
 
     A struct of n_words, hits (places of words inside a window, from 0) and items (ids as
     strings). An item shorter than a window is one window; null and wordless items have
-    none. A null text has no words. Repeated items count once.
+    none. A null text has no words. Repeated items count once. The words of items without an
+    id count as hit, but the items are not listed.
     """
     spark = benchmark.sparkSession
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = int(size // slice_bytes) + 1
     found = []
     for k in range(slices):
-        own = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(slices)) == k)
-        rows = own.select(F.col("item_id").cast("string"), "text").where("item_id is not null").collect()
+        own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == k)
+        rows = own.select(F.col("item_id").cast("string"), "text").collect()
         windows = BenchmarkWindows([(r[0], r[1]) for r in rows], window_words)
         found.append(_finder(spark.sparkContext.broadcast(windows))(text))
     if slices == 1:

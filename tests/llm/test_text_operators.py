@@ -148,6 +148,15 @@ def test_decontamination_against_brute_force(spark):
     assert decontamination.decontaminate(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_benchmark_rows_without_an_id_count_as_hit(spark):
+    text = invented(1, 25)
+    benchmark = spark.createDataFrame([(None, text), (1, invented(2, 25))], "item_id long, text string")
+    docs = documents(spark, [text, invented(3, 25)])
+    found = docs.select(decontamination.benchmark_hits(benchmark, docs["text"]).alias("f")).collect()
+    assert [(len(r.f.hits), r.f["items"]) for r in found] == [(25, []), (0, [])]
+    assert decontamination.decontaminate(docs, benchmark).count() == 1
+
+
 @pytest.mark.parametrize("crowd", [simhash_dedup.CROWD, 5])
 def test_near_duplicates_against_brute_force(spark, crowd):
     rnd = random.Random(3)
