@@ -65,9 +65,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def unique_folder(parent: str, name: str) -> str:
+    """A path below ``parent`` that no other run uses."""
+    return f"{parent}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def new_work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared folder for one run of a job."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return unique_folder(shared_folder(spark), name)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
