@@ -71,8 +71,9 @@ def source_targets(
 def copies_to_take(sizes: DataFrame, targets: DataFrame, seed: int = 42) -> DataFrame:
     """How often the mix takes each document.
 
-    ``sizes``: doc_id, source, size. Adds source_size, target and copies. The same rows
-    and seed give the same copies. A source without words is not taken.
+    ``sizes``: doc_id, source, size; further columns tell apart rows that share a doc_id.
+    Adds source_size, target and copies. The same rows and seed give the same copies. A
+    source without words is not taken.
     """
     keys = ["source", "size_class"]
     classed = sizes.withColumn(
@@ -94,7 +95,8 @@ def copies_to_take(sizes: DataFrame, targets: DataFrame, seed: int = 42) -> Data
         .withColumn("rows_before", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
         .drop("rows")
     )
-    inside = Window.partitionBy(*group).orderBy("size", F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id")
+    others = [c for c in sizes.columns if c not in ("source", "size")]
+    inside = Window.partitionBy(*group).orderBy("size", F.xxhash64("doc_id", F.lit(seed + 1)), *others)
     placed = _join_by(dealt.withColumn("place", F.row_number().over(inside)), starts, group)
     offset = F.pmod(F.xxhash64(F.coalesce("source", F.lit("")), F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
     rate = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
@@ -113,31 +115,35 @@ def _join_by(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     return left.join(right, same).drop(*[f"right_{k}" for k in keys])
 
 
-def document_sizes(documents: DataFrame) -> DataFrame:
-    """doc_id, source and size: runs of characters other than ASCII white space."""
+def document_sizes(documents: DataFrame, *also: str) -> DataFrame:
+    """doc_id, source and size: runs of characters other than ASCII white space.
+
+    The columns ``also`` are kept.
+    """
     words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
     return documents.select(
-        "doc_id", "source", F.coalesce(words, F.lit(0)).cast("long").alias("size")
+        "doc_id", "source", F.coalesce(words, F.lit(0)).cast("long").alias("size"), *also
     )
 
 
 def mix(documents: DataFrame, seed: int = 42) -> DataFrame:
     """The mixed corpus: every document as often as it is taken, columns unchanged.
 
-    Needs doc_id, source and text; other columns are kept. Rows that repeat a doc_id are
-    taken as often as its first row by size. Rows without a doc_id are not taken.
+    Needs doc_id, source and text; other columns are kept. Every row counts on its own, also
+    where rows share a doc_id or have none.
     """
-    sizes = saved(document_sizes(documents), "mix-sizes")
-    taken = (
-        copies_to_take(sizes, source_targets(sizes), seed)
-        .where("copies > 0")
-        .groupBy(F.col("doc_id").alias("taken_id"))
-        .agg(F.min_by("copies", "size").cast("int").alias("taken_copies"))
-    )
     # the documents travel under one column, so none of their names can clash
-    packed = documents.select(F.col("doc_id").alias("taken_id"), F.struct("*").alias("row"))
-    copies = F.explode(F.sequence(F.lit(1), F.col("taken_copies")))
-    return packed.join(taken, "taken_id").select("row", copies).select("row.*")
+    numbered = saved(
+        documents.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")),
+        "mix-documents",
+    )
+    own_id = F.coalesce("row.doc_id", "number").alias("doc_id")
+    sizes = document_sizes(numbered.select("number", own_id, "row.source", "row.text"), "number")
+    sizes = saved(sizes, "mix-sizes")
+    taken = copies_to_take(sizes, source_targets(sizes), seed).where("copies > 0")
+    taken = taken.select("number", F.col("copies").cast("int"))
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    return numbered.join(taken, "number").select("row", copies).select("row.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
