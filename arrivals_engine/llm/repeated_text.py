@@ -47,7 +47,7 @@ NAMES_BYTES = TRIPLE_BYTES + 2 * PERIOD
 #: Text in one file, unless one document is longer.
 FILE_BYTES = 1 << 22
 #: Text whose names make up one range.
-RANGE_BYTES = 1 << 24
+RANGE_BYTES = 1 << 23
 FILES = "number long, path string, bytes long"
 
 
@@ -183,14 +183,19 @@ def _held(names: np.ndarray, owner: np.ndarray | None, answers: list[bytes], ran
     With an ``owner`` for every name, in ascending order, only what an earlier one holds
     counts.
     """
-    distinct, first, of, n = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+    order = np.argsort(names, kind="stable" if owner is not None else None)
+    new = np.concatenate(([True], np.diff(names[order]) != 0))[: len(names)]
+    first = order[new]
+    of = np.empty(len(names), np.int64)
+    of[order] = np.cumsum(new) - 1
+    distinct = names[first]
     sizes = [b - a for a, b in pairwise(_range_cuts(distinct, ranges)) if b > a]
     bits = [
         np.unpackbits(np.frombuffer(a, np.uint8), count=k) for a, k in zip(answers, sizes, strict=True)
     ]
     elsewhere = np.concatenate([*bits, np.zeros(0, np.uint8)]).astype(bool)
     if owner is None:
-        return (elsewhere | (n > 1))[of]
+        return (elsewhere | (np.bincount(of, minlength=len(first)) > 1))[of]
     return elsewhere[of] | (owner > owner[first][of])
 
 
