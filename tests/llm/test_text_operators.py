@@ -377,3 +377,17 @@ def test_chains_against_all_orders():
 def test_fingerprint_ignores_case_and_white_space():
     text = "One two  three"
     assert simhash_dedup.fingerprint(text) == simhash_dedup.fingerprint("one\ttwo\nthree")
+
+
+def test_packs_are_unpacked_in_parts_that_keep_equal_keys_together(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "UNPACKED_ROWS", 10)
+    rnd = np.random.default_rng(1)
+    packs, rows = [], []
+    for size in (40, 1, 25):
+        keys, others = np.sort(rnd.integers(-5, 9, size)), rnd.integers(0, 99, size)
+        packs += repeated_passages._packs(np.zeros(size, np.int64), False, keys, others)["data"].tolist()
+        rows += zip(keys.tolist(), others.tolist(), strict=True)
+    parts = [list(zip(*part.tolist(), strict=True)) for part in repeated_passages._unpacked(packs, 2)]
+    assert sorted(row for part in parts for row in part) == sorted(rows)
+    keys = [{key for key, _ in part} for part in parts]
+    assert len(parts) > 3 and sum(map(len, keys)) == len(set.union(*keys))
