@@ -94,9 +94,10 @@ def _paths(words: DataFrame) -> DataFrame:
 
 
 def _edges(paths: DataFrame) -> DataFrame:
-    """The tree's edges: node, label, to, found.
+    """The tree's edges: node, label, to, found, onward.
 
     ``found`` is the word that ends with the edge, null where the edge leads to a fork.
+    ``onward`` holds the first letters of the edges that leave this fork.
     """
 
     def edge(stop: Column, k: Column) -> Column:
@@ -109,7 +110,12 @@ def _edges(paths: DataFrame) -> DataFrame:
             F.when(onward.isNull(), F.col("word_id")).alias("found"),
         )
 
-    return paths.select("word_id", "text", "stops").select(F.inline(F.transform("stops", edge))).distinct()
+    edges = paths.select("word_id", "text", "stops").select(F.inline(F.transform("stops", edge))).distinct()
+    letters = F.array_join(F.collect_list(F.left("label", F.lit(1))), "")
+    onward = edges.groupBy(F.col("node").alias("to")).agg(letters.alias("onward"))
+    # edges that end a word lead to no fork; a join would bring all of them to one task
+    ends = edges.where("to is null").withColumn("onward", F.lit(None).cast("string"))
+    return edges.join(onward, "to").select(*ends.columns).union(ends)
 
 
 def _first_states(paths: DataFrame) -> DataFrame:
@@ -141,15 +147,21 @@ def _next_states(states: DataFrame, edges: DataFrame) -> DataFrame:
     return (
         states.join(edges, "node")
         .where((edits == 0) | rest.startswith(label))
-        .select("word_id", "rest", "to", "found", F.explode(ways).alias("way"))
+        .select("word_id", "rest", "to", "found", "onward", F.explode(ways).alias("way"))
         .select(
             "word_id",
             F.substr("rest", F.col("way.letters") + 1, F.length("rest")).alias("rest"),
             F.col("to").alias("node"),
             F.col("way.edits").alias("edits"),
             "found",
+            "onward",
         )
-        .where("if(found is null, rest != '', rest = '' and edits = 1)")
+        .where(
+            # at a fork without edits left, the next letter has to lead on
+            """if(found is null, rest != '' and (edits = 0 or contains(onward, left(rest, 1))),
+                  rest = '' and edits = 1)"""
+        )
+        .drop("onward")
     )
 
 
