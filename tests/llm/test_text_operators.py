@@ -341,6 +341,22 @@ def test_passages_with_scattered_edits_are_found(spark):
     assert found == {(2 * i + 2, 2 * i + 1) for i in range(edited)}
 
 
+def test_edited_passages_of_common_phrases_are_found(spark):
+    rnd = random.Random(3)
+    phrases = [invented(4000 + i, 30) for i in range(20)]
+    texts = [f"{invented(5000 + i, 50)} {phrases[i % 20]} {invented(5200 + i, 50)}" for i in range(160)]
+    wanted = set()
+    for i in range(60):
+        words = " ".join(rnd.sample(phrases, 2)).split()
+        gone = set(rnd.sample(range(60), 6))
+        other = [f"new{k}" if k in gone else w for k, w in enumerate(words)]
+        texts += [" ".join([invented(6000 + i, 50), *own, invented(7000 + i + 100 * k, 50)])
+                  for k, own in enumerate((words, other))]
+        wanted.add((len(texts), len(texts) - 1))
+    found = {(r.doc_id, r.other_id) for r in repeated_passages.shared_passages(documents(spark, texts)).collect()}
+    assert len(found & wanted) >= 0.9 * len(wanted), len(found & wanted)
+
+
 @pytest.mark.parametrize("partitions", [1, 3])
 def test_both_places_of_a_passage_are_matched_however_rows_are_dealt(spark, partitions):
     passage = invented(1, 70)
