@@ -102,7 +102,8 @@ class _SequenceFile:
         self.schema = pa.schema(
             {
                 "input_ids": pa.list_(pa.from_numpy_dtype(id_type), length),
-                "mask": pa.list_(pa.bool_(), length),
+                # a byte for each token: Arrow packs booleans into bits, which readers would have to copy
+                "mask": pa.list_(pa.uint8(), length),
             }
         )
         self.writer = pa.ipc.new_file(sink, self.schema)
@@ -116,7 +117,7 @@ class _SequenceFile:
 
     def _write(self, ids: np.ndarray) -> None:
         padding = -len(ids) % self.length
-        mask = np.arange(len(ids) + padding) < len(ids)
+        mask = (np.arange(len(ids) + padding) < len(ids)).view(np.uint8)
         columns = [np.pad(ids, (0, padding)), mask]
         lists = [pa.FixedSizeListArray.from_arrays(pa.array(c), self.length) for c in columns]
         self.writer.write_batch(pa.record_batch(lists, schema=self.schema))
@@ -196,10 +197,10 @@ def _open(path: str) -> pa.ipc.RecordBatchFileReader:
 
 
 def read_sequence(path: str, number: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and mask of one sequence of a file; a view into the file where it is local."""
+    """Ids and mask of one sequence of a file; both are views into the file where it is local."""
     batch = _open(path).get_batch(number // BATCH_SEQUENCES)
     ids, mask = (batch.column(k)[number % BATCH_SEQUENCES].values for k in (0, 1))
-    return ids.to_numpy(), mask.to_numpy(zero_copy_only=False)
+    return ids.to_numpy(), mask.to_numpy().view(bool)
 
 
 def _document_ids(path: str) -> Iterator[tuple[int | None, int, np.ndarray]]:
