@@ -55,17 +55,22 @@ def version_key() -> F.Column:
     return F.struct(*[F.col(c) for c in VERSION_ORDER])
 
 
-def latest_records(rows: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+def latest_records(
+    rows: DataFrame, also: tuple[str, ...] = (), over_versions: dict[str, F.Column] | None = None
+) -> DataFrame:
     """One current version per record id: the greatest by ``VERSION_ORDER``.
 
     ``max`` of a struct holding the order key and the payload picks the whole winning
     row in one aggregate, with partial aggregation before the shuffle. The columns ``also``
     are returned too; where rows tie on the order key, the greatest values of these win.
+    ``over_versions`` names aggregates over all versions of a record that are returned with it.
     """
+    over_versions = over_versions or {}
     columns = CURRENT_COLUMNS + also
     payload = [c for c in columns if c not in VERSION_ORDER and c != "cicid"]
     best = rows.groupBy("cicid").agg(
-        F.max(F.struct(version_key().alias("k"), *[F.col(c) for c in payload])).alias("best")
+        F.max(F.struct(version_key().alias("k"), *[F.col(c) for c in payload])).alias("best"),
+        *[value.alias(name) for name, value in over_versions.items()],
     )
     return best.select(
         "cicid",
@@ -74,6 +79,7 @@ def latest_records(rows: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
             for c in columns
             if c != "cicid"
         ],
+        *over_versions,
     )
 
 

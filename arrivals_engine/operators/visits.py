@@ -53,6 +53,12 @@ def visitors_present(rows: DataFrame) -> DataFrame:
     )
 
 
+def due_day() -> F.Column:
+    """Day by which a visitor must leave; null without a calendar date, as for students."""
+    date = F.when(F.col("dtaddto").rlike("^[0-9]{8}$"), F.try_to_date(F.col("dtaddto"), "MMddyyyy"))
+    return F.date_diff(date, F.lit(SAS_EPOCH).cast("date"))
+
+
 def overstays_by_citizenship(rows: DataFrame) -> DataFrame:
     """Per country of citizenship, the departures due by the last arrival day, and how many
     of these came late or are not on record.
@@ -61,10 +67,7 @@ def overstays_by_citizenship(rows: DataFrame) -> DataFrame:
     the due date is not late.
     """
     current = latest_records(rows, also=("dtaddto", "i94cit"))
-    due_date = F.when(
-        F.col("dtaddto").rlike("^[0-9]{8}$"), F.try_to_date(F.col("dtaddto"), "MMddyyyy")
-    )
-    due = current.withColumn("due", F.date_diff(due_date, F.lit(SAS_EPOCH).cast("date")))
+    due = current.withColumn("due", due_day())
     counts = (
         due.where(F.col("due") <= last_arrival_day(rows))
         .groupBy("i94cit")

@@ -66,7 +66,7 @@ days AS (SELECT state, unnest(range(first_day, last_day + 1)) AS day FROM stays)
 SELECT state, DATE '1960-01-01' + CAST(day AS INTEGER) AS day, count(*) AS visitors FROM days GROUP BY ALL
 """
 
-OVERSTAYS_BY_CITIZENSHIP_SQL = """
+_DUE_SQL = """
 WITH current AS (
     SELECT * FROM arrivals
     QUALIFY row_number() OVER (PARTITION BY cicid ORDER BY
@@ -75,15 +75,25 @@ WITH current AS (
         biryear DESC NULLS LAST, i94yr DESC NULLS LAST, i94mon DESC NULLS LAST,
         dtaddto DESC NULLS LAST, i94cit DESC NULLS LAST) = 1),
 due AS (
-    SELECT i94cit, depdate,
+    SELECT cicid, i94cit, depdate,
            date_diff('day', DATE '1960-01-01', CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE)) AS due
     FROM current WHERE regexp_full_match(dtaddto, '[0-9]{8}'))
+"""
+
+OVERSTAYS_BY_CITIZENSHIP_SQL = f"""{_DUE_SQL}
 SELECT i94cit, count(*) AS expected, count(*) FILTER (WHERE depdate > due) AS left_late,
        count(*) FILTER (WHERE depdate IS NULL) AS not_left,
        count(*) FILTER (WHERE depdate IS NULL OR depdate > due) / count(*) AS overstay_rate
 FROM due WHERE due <= (SELECT max(arrdate) FROM arrivals) GROUP BY i94cit
 """
 
+OVERSTAY_ALERTS_SQL = f"""{_DUE_SQL}
+SELECT cicid, i94cit, DATE '1960-01-01' + CAST(due AS INTEGER) AS due_date,
+       CASE WHEN depdate IS NULL THEN 'not_left' ELSE 'left_late' END AS status,
+       CAST(coalesce(depdate, (SELECT max(arrdate) FROM arrivals)) - due AS INTEGER) AS days_over
+FROM due WHERE due <= (SELECT max(arrdate) FROM arrivals) AND (depdate IS NULL OR depdate > due)
+"""
+
 
 def arrival_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of each arrival record, written as a table and read back."""
