@@ -102,11 +102,13 @@ class _SequenceFile:
         self.schema = pa.schema(
             {
                 "input_ids": pa.list_(pa.from_numpy_dtype(id_type), length),
-                # a byte for each token: Arrow packs booleans into bits, which readers would have to copy
-                "mask": pa.list_(pa.uint8(), length),
+                # Full sequences share one mask. It has a byte for each token, since Arrow packs
+                # booleans into bits, which readers would have to copy.
+                "mask": pa.dictionary(pa.int8(), pa.list_(pa.uint8(), length)),
             }
         )
-        self.writer = pa.ipc.new_file(sink, self.schema)
+        options = pa.ipc.IpcWriteOptions(emit_dictionary_deltas=True)
+        self.writer = pa.ipc.new_file(sink, self.schema, options=options)
 
     def add(self, ids: bytes) -> None:
         self.waiting += ids
@@ -117,9 +119,13 @@ class _SequenceFile:
 
     def _write(self, ids: np.ndarray) -> None:
         padding = -len(ids) % self.length
-        mask = (np.arange(len(ids) + padding) < len(ids)).view(np.uint8)
-        columns = [np.pad(ids, (0, padding)), mask]
-        lists = [pa.FixedSizeListArray.from_arrays(pa.array(c), self.length) for c in columns]
+        sequences = pa.FixedSizeListArray.from_arrays(pa.array(np.pad(ids, (0, padding))), self.length)
+        masks, own = np.ones(self.length, np.uint8), np.zeros(len(sequences), np.int8)
+        if padding:
+            last = np.arange(self.length) < self.length - padding
+            masks, own[-1] = np.concatenate([masks, last.view(np.uint8)]), 1
+        masks = pa.FixedSizeListArray.from_arrays(pa.array(masks), self.length)
+        lists = [sequences, pa.DictionaryArray.from_arrays(pa.array(own), masks)]
         self.writer.write_batch(pa.record_batch(lists, schema=self.schema))
 
     def close(self) -> None:
@@ -197,10 +203,12 @@ def _open(path: str) -> pa.ipc.RecordBatchFileReader:
 
 
 def read_sequence(path: str, number: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and mask of one sequence of a file; both are views into the file where it is local."""
+    """Ids and mask of one sequence of a file; views of what the file holds, without a copy."""
     batch = _open(path).get_batch(number // BATCH_SEQUENCES)
-    ids, mask = (batch.column(k)[number % BATCH_SEQUENCES].values for k in (0, 1))
-    return ids.to_numpy(), mask.to_numpy().view(bool)
+    ids, masks = batch.column(0), batch.column(1)
+    row = number % BATCH_SEQUENCES
+    mask = masks.dictionary[masks.indices[row].as_py()]
+    return ids[row].values.to_numpy(), mask.values.to_numpy().view(bool)
 
 
 def _document_ids(path: str) -> Iterator[tuple[int | None, int, np.ndarray]]:
