@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from arrivals_engine.operators import cities as city_ops
 from arrivals_engine.operators import temperatures as temp_ops
-from arrivals_engine.session import checkpointed
+from arrivals_engine.session import checkpointed, new_work_folder
 
 # --- gender imputation --------------------------------------------------------------
 
@@ -63,6 +63,17 @@ def _gender_pipeline() -> Pipeline:
     )
 
 
+def _fitted(rows: DataFrame) -> PipelineModel:
+    """The pipeline fitted to ``rows``, stored and read back.
+
+    A fresh logistic regression keeps a summary that refers to the session. Tasks cannot be sent
+    that, once the session has counted rows in an ``Observation``. A stored model has no summary.
+    """
+    folder = new_work_folder(rows.sparkSession, "gender-model")
+    _gender_pipeline().fit(rows).write().save(folder)
+    return PipelineModel.load(folder)
+
+
 def _accuracy(predicted: DataFrame, prediction: F.Column) -> float:
     row = predicted.agg(F.avg((prediction == F.col("label")).cast("double")).alias("a")).collect()[0]
     return float(row.a) if row.a is not None else 0.0
@@ -95,11 +106,11 @@ def impute_gender(
     majority_is_f = train.agg(F.avg("label")).collect()[0][0] > 0.5
     majority = F.lit(1.0 if majority_is_f else 0.0)
 
-    candidate = _gender_pipeline().fit(fit_rows)
+    candidate = _fitted(fit_rows)
     model_validation = _accuracy(candidate.transform(validation), F.col("prediction"))
     baseline_validation = _accuracy(validation, majority)
     use_model = model_validation > baseline_validation
-    model = _gender_pipeline().fit(train) if use_model else None
+    model = _fitted(train) if use_model else None
 
     def predict(frame: DataFrame) -> DataFrame:
         if model is None:

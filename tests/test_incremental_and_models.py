@@ -8,6 +8,7 @@ import tempfile
 import pandas as pd
 import pytest
 from conftest import assert_same_rows, duckdb_result
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from arrivals_engine.operators import modeling, records
@@ -182,6 +183,20 @@ def test_gender_imputation_beats_majority_share(spark, small_dir):
     assert set(got["predicted_gender"]) <= {"F", "M"}
 
 
+def test_gender_imputation_after_an_observation(spark):
+    counted = Observation()
+    spark.range(3).observe(counted, F.count(F.lit(1)).alias("rows")).collect()
+    assert counted.get == {"rows": 3}
+    rows = [
+        {"cicid": i, "src_file": "a", "gender": (None, "F", "M", "M")[i % 4], "visatype": "B1" if i % 4 < 2 else "B2",
+         "i94yr": 2016.0, "biryear": 1980.0, "arrdate": 20500.0, "depdate": 20510.0}
+        for i in range(400)
+    ]
+    predictions, report = modeling.impute_gender(made_up_arrivals(spark, rows))
+    assert report.used_model
+    assert {(r.cicid, r.predicted_gender) for r in predictions.collect()} == {(i, "F") for i in range(0, 400, 4)}
+
+
 def test_forecast_matches_brute_force(spark, tiny_dir):
     got = modeling.forecast_next_month(read_arrivals(spark, tiny_dir)).toPandas().set_index("state")
     raw = duckdb_result(tiny_dir, "SELECT i94addr AS state, i94yr, i94mon FROM arrivals WHERE i94addr IS NOT NULL")
