@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrivals_engine.functions.columns import sas_date
+from arrivals_engine.session import checkpointed
 
 FILES = 64
 PORT, DAY = "city_of_arrival", "arrival_date"
@@ -67,8 +68,13 @@ def lookup_costs(spark: SparkSession, path: str) -> DataFrame:
     table = spark.read.parquet(path)
     found = []
     for column in (PORT, DAY):
+        # Kept, so that the ranges come from these few rows: the least text of a group is found
+        # by sorting, which takes memory for every row.
+        held = checkpointed(
+            table.groupBy(column, F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+        )
         ranges = (
-            table.groupBy(F.col("_metadata.file_path").alias("file"))
+            held.groupBy("file")
             .agg(F.min(column).alias("least"), F.max(column).alias("most"))
             .agg(F.collect_list(F.struct("least", "most")))
             .scalar()
@@ -76,8 +82,8 @@ def lookup_costs(spark: SparkSession, path: str) -> DataFrame:
         value = F.col(column)
         text = value if column == PORT else F.date_format(sas_date(value), "yyyy-MM-dd")
         found.append(
-            table.groupBy(column)
-            .agg(F.count(F.lit(1)).alias("row_count"))
+            held.groupBy(column)
+            .agg(F.sum("rows").alias("row_count"))
             .withColumn("ranges", ranges)
             .select(
                 F.lit(column).alias("filter_column"),

@@ -87,3 +87,13 @@ def test_lookups_read_few_files(spark, small_dir, tmp_path):
     day = rows.groupBy("arrival_date").count().first()
     text = str(dt.date(1960, 1, 1) + dt.timedelta(days=int(day.arrival_date)))
     assert costs.set_index("filter_value").loc[text, "row_count"] == day["count"]
+
+
+def test_lookup_costs_read_the_rows_once(spark, tmp_path, capsys):
+    rows = spark.createDataFrame([("NYC", 1.0), ("NYC", 2.0), ("MIA", 2.0), ("MIA", 2.0)], "city_of_arrival string, arrival_date double")
+    lookup_layout.write_for_lookups(rows, f"{tmp_path}/layout")
+    costs = lookup_layout.lookup_costs(spark, f"{tmp_path}/layout")
+    costs.explain()
+    assert "FileScan" not in capsys.readouterr().out
+    counts = {(r.filter_value, r.row_count) for r in costs.collect()}
+    assert counts == {("NYC", 2), ("MIA", 2), ("1960-01-02", 1), ("1960-01-03", 3)}
