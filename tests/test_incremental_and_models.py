@@ -120,6 +120,21 @@ def test_stopped_merge_loses_nothing(spark, tiny_dir, monkeypatch):
     assert_same_rows(resumed.toPandas(), records.latest_records(some).toPandas())
 
 
+def test_each_merge_reads_only_its_own_delivery(spark, tiny_dir, monkeypatch):
+    raw = read_arrivals(spark, tiny_dir)
+    some = raw.where(F.col("src_file").isin(incremental.delivery_order(raw)[:3]))
+    merge, read = incremental.merge_into_current, []
+
+    def noting(session, rows, table):
+        read.append(set(rows.inputFiles()))
+        merge(session, rows, table)
+
+    monkeypatch.setattr(incremental, "merge_into_current", noting)
+    merged = incremental.upsert_deliveries(spark, some, fresh())
+    assert len(read) == 3 and sum(map(len, read)) == len(set.union(*read))
+    assert_same_rows(merged.toPandas(), records.latest_records(some).toPandas())
+
+
 def test_backfill_refuses_files_without_a_month(spark):
     rows = made_up_arrivals(spark, [{"cicid": 1, "i94addr": "NY", "src_file": "extra.sas7bdat"}])
     with pytest.raises(ValueError, match="extra.sas7bdat"):
